@@ -57,12 +57,14 @@ def grid_reindex(
     ntz: bool = True,
     out_col: str = "ts",
     chunk_sec: int = CHUNK_SEC,
+    dedup=None,
 ) -> DataFrame:
     """Place rows on each key's regular grid anchored at its earliest time.
 
-    ``df`` must hold at most one row per key and time (deduplicate first).
     Rows off the grid are dropped and counted in ``n_lost``; inserted steps
-    have NULL in every column and ``is_real`` false.
+    have NULL in every column and ``is_real`` false. ``dedup`` reduces the
+    on-grid rows to one per key and time (the input must already be unique
+    when it is not given).
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     step = step_sec * US
@@ -71,7 +73,10 @@ def grid_reindex(
     d = d.join(bounds, keys)
     on_grid = F.pmod(F.col("_us") - F.col("_lo"), F.lit(step)) == 0
     lost = d.groupBy(*keys).agg(F.count_if(~on_grid).alias("n_lost"))
-    real = d.where(on_grid).drop("_lo", "_hi", t_col).withColumn("_real", F.lit(True))
+    real = d.where(on_grid).drop("_lo", "_hi")
+    if dedup is not None:
+        real = dedup(real)
+    real = real.drop(t_col).withColumn("_real", F.lit(True))
     spine = grid_spine(bounds, keys, step_sec, chunk_sec)
     ts = F.timestamp_micros(F.col("_us"))
     out = (
