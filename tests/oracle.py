@@ -48,9 +48,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        if math.isinf(v):
-            return v
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, int):
         return float(v)
     if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo"):
@@ -59,8 +57,20 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 4) if isinstance(x, float) and math.isfinite(x) else x for x in row))
+
+
 def rows_of(df: pd.DataFrame, cols) -> list:
-    return sorted((tuple(_norm(x) for x in rec) for rec in df[list(cols)].itertuples(index=False)), key=repr)
+    return sorted((tuple(_norm(x) for x in rec) for rec in df[list(cols)].itertuples(index=False)), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(sdf) -> tuple[list, list]:
@@ -72,5 +82,5 @@ def assert_same(sdf, base_dir: str, sql: str, max_show: int = 5) -> None:
     cols, got = spark_rows(sdf)
     want = rows_of(duck(base_dir, sql), cols)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:max_show]}"
