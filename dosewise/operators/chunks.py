@@ -85,13 +85,14 @@ def carry_last(
     inclusive: bool = True,
     reverse: bool = False,
     chunk_sec: int = CHUNK_SEC,
+    tie: Iterable[str] = (),
 ) -> DataFrame:
     """For every row, the last non-NULL value of each expression at or before it.
 
     ``inclusive=False`` looks strictly before the row; ``reverse=True`` looks
     forward instead (the next non-NULL value). Rows are ordered by ``t_us``;
-    rows at the same time are ordered arbitrarily, so callers that care pass
-    a time that is unique per key. The look-back is unbounded: each chunk
+    rows at the same time are ordered by ``tie`` (ascending), else
+    arbitrarily. The look-back is unbounded: each chunk
     computes its own running value and takes the carry-in from a per-chunk
     summary, so no task ever holds more than one chunk of one unit.
     """
@@ -103,14 +104,16 @@ def carry_last(
     tmp = {n: f"_v_{i}" for i, n in enumerate(names)}
     for n in names:
         d = d.withColumn(tmp[n], values[n])
-    w = Window.partitionBy(*keys, CHUNK).orderBy(order).rowsBetween(
+    tie = list(tie)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(order, *tie).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1
     )
+    rank = F.struct(F.col(order), *[F.col(c) for c in tie])
     local = d
     for n in names:
         local = local.withColumn(f"_l_{tmp[n]}", F.last(tmp[n], ignorenulls=True).over(w))
     summary = d.groupBy(*keys, CHUNK).agg(
-        *[F.max_by(tmp[n], F.when(F.col(tmp[n]).isNotNull(), F.col(order))).alias(f"_s_{tmp[n]}") for n in names]
+        *[F.max_by(tmp[n], F.when(F.col(tmp[n]).isNotNull(), rank)).alias(f"_s_{tmp[n]}") for n in names]
     )
     ws = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
