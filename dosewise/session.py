@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -69,3 +70,15 @@ def _counter():
 
 
 _COUNTER = _counter()
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialize a module's functions by value into Python tasks.
+
+    Functions run on executors (``mapInPandas``, ``applyInPandas``) are
+    pickled with their module's code, so executors need not have this
+    package installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
