@@ -82,3 +82,14 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def single_threaded_blas(spark: SparkSession) -> None:
+    """Run NumPy linear algebra single-threaded in Python tasks.
+
+    Each task already has its own core; letting every task start one BLAS
+    thread per core oversubscribes the machine.
+    """
+    env = spark.sparkContext.environment
+    for name in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+        env[name] = "1"
