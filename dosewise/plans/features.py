@@ -301,9 +301,13 @@ def weight_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def training_rows(t: Tables, drop_missing: bool = False) -> DataFrame:
-    """Labelled, weighted forecast training rows with their ordered features."""
-    b = feed_buckets(t)
+def training_rows(t: Tables, drop_missing: bool = False, buckets: DataFrame | None = None) -> DataFrame:
+    """Labelled, weighted forecast training rows with their ordered features.
+
+    ``buckets`` (unit_id, ts, _us and the readings) defaults to the feed's
+    5 s buckets.
+    """
+    b = buckets if buckets is not None else feed_buckets(t)
     rows, _ = spike_labels(b.select("unit_id", "ts", "_us", "nox"), KEYS, "_us")
     f = feature_rows(t, b)
     j = f.join(rows.select("unit_id", "_us", "label", "is_spike", "weight"), ["unit_id", "_us"])
