@@ -30,10 +30,15 @@ BARE_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def parse_feed_time(text: str | Column) -> Column:
-    """Gateway time text to a UTC instant; NULL when unreadable or before 2000."""
+    """Gateway time text to a UTC instant; NULL when unreadable or before 2000.
+
+    The text must have the accepted shape; Spark's string-to-timestamp cast
+    then reads it (the 'T' or space, the fraction and the UTC designator are
+    all within what the cast accepts, and a text without designator is read
+    in the session zone, UTC). Impossible dates give NULL.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    body = F.regexp_replace(F.regexp_replace(t, r"(Z|\+00:00)$", ""), "T", " ")
-    ts = F.try_to_timestamp(body, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
+    ts = t.try_cast("timestamp")
     ok = t.rlike(FEED_TIME_PATTERN) & (ts >= F.lit(EARLIEST_READABLE).cast("timestamp"))
     return F.when(ok, ts)
 

@@ -102,10 +102,13 @@ def bucket_means(
     Readings are averaged over their finite values; a status column keeps its
     last non-NULL value by time (the larger one on ties). The aggregation is
     a hash aggregate with a map-side partial step, keyed by (unit, label).
+    An existing ``_label_us`` column is used as the label, so input already
+    partitioned by (unit, label) is aggregated without another shuffle.
     """
     keys = list(keys)
     us = micros(t_col)
-    d = points.withColumn("_label_us", bucket_end_micros(us, step_sec)).withColumn("_t", us)
+    d = points if "_label_us" in points.columns else points.withColumn("_label_us", bucket_end_micros(us, step_sec))
+    d = d.withColumn("_t", us)
     aggs = [F.avg(finite(c)).alias(c) for c in value_cols]
     for c in status_cols:
         aggs.append(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.functions.times import micros
+from dosewise.functions.times import bucket_end_micros, micros
 from dosewise.operators.timeseries import bucket_means
 from dosewise.sources import feed as feed_src
 from dosewise.sources import history as hist_src
@@ -118,6 +118,10 @@ def control_rows(t: Tables, dedup: bool = True, settings_cols=None) -> DataFrame
 
 def feed_buckets(t: Tables, with_status: bool = True) -> DataFrame:
     """The feed in right-closed 5 s buckets per unit, with ``_us`` (label micros)."""
-    pts = feed_src.with_roles(feed_src.distinct_points(feed_src.readable_points(t.feed_points)))
+    pts = feed_src.readable_points(t.feed_points).withColumn("_label_us", bucket_end_micros(micros("ts")))
+    # One shuffle by (unit, label) serves both the removal of exact copies
+    # (the label is a function of the time) and the bucket aggregate.
+    pts = pts.repartition("unit_id", "_label_us")
+    pts = feed_src.with_roles(feed_src.distinct_points(pts, ("_label_us",)), keep=("_label_us",))
     b = bucket_means(pts, BUCKET_VALUES, ("act_status",) if with_status else ())
     return b.withColumn("_us", micros("ts"))

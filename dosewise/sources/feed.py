@@ -21,9 +21,13 @@ def readable_points(feed: DataFrame) -> DataFrame:
     return with_event_time(feed).where(F.col("ts").isNotNull())
 
 
-def distinct_points(points: DataFrame) -> DataFrame:
-    """Exact copies (same unit, time text and tag values) count once."""
-    return points.dropDuplicates(["unit_id", "time", *FEED_TAGS])
+def distinct_points(points: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Exact copies (same unit, time text and tag values) count once.
+
+    ``extra_keys`` are columns derived from those (such as the bucket label)
+    that the input is already partitioned by.
+    """
+    return points.dropDuplicates(["unit_id", "time", *FEED_TAGS, *extra_keys])
 
 
 def with_roles(points: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
