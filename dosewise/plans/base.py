@@ -10,6 +10,7 @@ from dosewise.operators.timeseries import bucket_means
 from dosewise.sources import feed as feed_src
 from dosewise.sources import history as hist_src
 from dosewise.sources.plants import model_temp, unit_settings, with_unit_settings
+from dosewise.session import checkpoint_dir
 from dosewise.sources.tables import Tables
 
 READINGS = ("o2", "hz", "temp_in", "temp_out", "nox")
@@ -94,6 +95,18 @@ WITH pts AS (
 """
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows computed once into the shared checkpoint folder and read back.
+
+    Jobs whose plan reads an intermediate table several times (every
+    unbounded look-back adds a per-chunk summary branch, every self join a
+    second side) read it from there instead of recomputing it from the raw
+    tables for each branch.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 

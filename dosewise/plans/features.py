@@ -28,7 +28,7 @@ from dosewise.operators.timeseries import (
     interpolate_by_position,
     shifted_value,
 )
-from dosewise.plans.base import FEED_BUCKETS_SQL, feed_buckets, settings_of, tables
+from dosewise.plans.base import FEED_BUCKETS_SQL, feed_buckets, settings_of, stored, tables
 from dosewise.sources.plants import model_temp, with_unit_settings
 from dosewise.sources.tables import Tables
 
@@ -74,7 +74,7 @@ FROM g WINDOW w AS (PARTITION BY unit_id ORDER BY label_us RANGE BETWEEN 2000000
 
 def ffill_unbounded(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bucketed readings carried forward without limit; ``n_filled`` per row."""
-    b = feed_buckets(tables(spark, base_dir)).select("unit_id", "ts", "_us", *FILL_COLS)
+    b = stored(feed_buckets(tables(spark, base_dir)).select("unit_id", "ts", "_us", *FILL_COLS))
     b = b.withColumn("_missing", F.array(*[F.col(c).isNull() for c in FILL_COLS]))
     f = ffill_all(b, KEYS, "_us", FILL_COLS)
     was = F.col("_missing")
@@ -102,7 +102,7 @@ FROM f
 
 def interpolate_both(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every gap filled by row position; edges take the nearest known value."""
-    b = feed_buckets(tables(spark, base_dir)).select("unit_id", "ts", "_us", *FILL_COLS)
+    b = stored(feed_buckets(tables(spark, base_dir)).select("unit_id", "ts", "_us", *FILL_COLS))
     f = interpolate_by_position(b, KEYS, "_us", FILL_COLS)
     return f.select("unit_id", "ts", *FILL_COLS)
 
@@ -132,7 +132,7 @@ SELECT unit_id, make_timestamp(label_us) AS ts, {", ".join(_position_fill_sql(c)
 
 def rate_per_second(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change per second of each reading from the unit's preceding bucket."""
-    b = feed_buckets(tables(spark, base_dir)).select("unit_id", "ts", "_us", *FEATURE_BASE)
+    b = stored(feed_buckets(tables(spark, base_dir)).select("unit_id", "ts", "_us", *FEATURE_BASE))
     r = with_rates(b, KEYS, "_us", FEATURE_BASE)
     return r.select("unit_id", "ts", *[f"{c}_rate" for c in FEATURE_BASE])
 
@@ -170,7 +170,7 @@ SELECT unit_id, make_timestamp(label_us) AS ts, {", ".join(_mean_std_sql(c) for
 
 def rolling_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Largest rise and fall rates of each reading over trailing 15, 30 and 60 s."""
-    b = feed_buckets(tables(spark, base_dir)).select("unit_id", "ts", "_us", *FEATURE_BASE)
+    b = stored(feed_buckets(tables(spark, base_dir)).select("unit_id", "ts", "_us", *FEATURE_BASE))
     r = with_rates(b, KEYS, "_us", FEATURE_BASE)
     f = rolling_features(r, KEYS, "_us", FEATURE_BASE, (), S.MOMENTUM_WINDOWS)
     return f.select("unit_id", "ts", *[n for c in FEATURE_BASE for n in momentum_names(c)])
@@ -204,7 +204,7 @@ def feature_rows(t: Tables, buckets: DataFrame | None = None) -> DataFrame:
     Adds ``features`` (ordered array, NULL entries kept), ``n_features`` and
     ``preset``; keeps the named feature columns too.
     """
-    b = buckets if buckets is not None else feed_buckets(t)
+    b = buckets if buckets is not None else stored(feed_buckets(t))
     b = b.select("unit_id", "ts", "_us", *FEATURE_BASE, "hz")
     r = with_rates(b, KEYS, "_us", FEATURE_BASE)
     f = rolling_features(r, KEYS, "_us", FEATURE_BASE)
@@ -225,7 +225,7 @@ def forecast_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def future_label(spark: SparkSession, base_dir: str, delta_sec: int = S.LABEL_DELTA_SEC) -> DataFrame:
     """NOx of the same unit's bucket exactly ``delta_sec`` later."""
-    b = feed_buckets(tables(spark, base_dir)).select("unit_id", "ts", "_us", "nox")
+    b = stored(feed_buckets(tables(spark, base_dir)).select("unit_id", "ts", "_us", "nox"))
     j = shifted_value(b, KEYS, "_us", "nox", delta_sec, "label")
     return j.select("unit_id", "ts", "nox", "label", F.col("label").isNotNull().alias("has_label"))
 
@@ -237,7 +237,7 @@ FROM buckets a LEFT JOIN buckets b ON a.unit_id = b.unit_id AND b.label_us = a.l
 
 
 def _labelled(t: Tables):
-    b = feed_buckets(t).select("unit_id", "ts", "_us", "nox")
+    b = stored(feed_buckets(t).select("unit_id", "ts", "_us", "nox"))
     rows, intervals = spike_labels(b, KEYS, "_us")
     return b, rows, intervals
 
@@ -307,7 +307,7 @@ def training_rows(t: Tables, drop_missing: bool = False, buckets: DataFrame | No
     ``buckets`` (unit_id, ts, _us and the readings) defaults to the feed's
     5 s buckets.
     """
-    b = buckets if buckets is not None else feed_buckets(t)
+    b = buckets if buckets is not None else stored(feed_buckets(t))
     rows, _ = spike_labels(b.select("unit_id", "ts", "_us", "nox"), KEYS, "_us")
     f = feature_rows(t, b)
     j = f.join(rows.select("unit_id", "_us", "label", "is_spike", "weight"), ["unit_id", "_us"])
@@ -326,7 +326,7 @@ def forecast_training_set(spark: SparkSession, base_dir: str, drop_missing: bool
 def missing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing readings before and after carrying values forward, and incomplete rows."""
     t = tables(spark, base_dir)
-    b = feed_buckets(t).select("unit_id", "ts", "_us", *FILL_COLS)
+    b = stored(feed_buckets(t).select("unit_id", "ts", "_us", *FILL_COLS))
     b = b.withColumn("_before", sum(F.col(c).isNull().cast("int") for c in FILL_COLS))
     f = ffill_all(b, KEYS, "_us", FILL_COLS)
     f = with_unit_settings(f, settings_of(t), ["preset"])
