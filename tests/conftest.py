@@ -14,11 +14,11 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from dosewise.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from dosewise.session import build_session
+
     s = build_session("local[4]", shuffle_partitions=4, app="dosewise-tests")
     yield s
     s.stop()
