@@ -97,10 +97,13 @@ def read_feather(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return files.select("content").mapInArrow(_feather_batches(to_arrow_schema(schema)), schema)
 
 
-def write_results(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
-    """Write Parquet or CSV (with a header) by the path's extension, optionally partitioned."""
+def write_results(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "errorifexists") -> None:
+    """Write Parquet or CSV (with a header) by the path's extension, optionally partitioned.
+
+    By default an existing path is an error rather than replaced.
+    """
     kind = kind_of(path)
-    w = df.write.mode("overwrite")
+    w = df.write.mode(mode)
     parts = list(partition_by)
     if parts:
         w = w.partitionBy(*parts)
