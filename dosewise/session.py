@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import sys
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,36 +45,25 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names a shared file system. Only when it is
-    unset (local runs and tests) is a fresh private folder created and
-    registered.
+    On a cluster the setting names a file system that all executors share.
+    Only a local session without the setting gets a fresh private folder.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = path.get() if path.isDefined() else None
+        known = context._jsc.sc().getCheckpointDir()
+        path = known.get() if known.isDefined() else None
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="dosewise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    context.setCheckpointDir(path)
     return path
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for one job's files."""
-    base = checkpoint_dir(spark)
-    sub = os.path.join(base, f"{name}-{os.getpid()}-{next(_COUNTER)}")
-    return sub
-
-
-def _counter():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_COUNTER = _counter()
+    """The path of a new sub-folder of the checkpoint folder for one job's files."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def ship_by_value(module_name: str) -> None:
