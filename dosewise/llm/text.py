@@ -53,8 +53,8 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     )
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Words between ASCII white space, and the bounds of each text's words."""
+def split_words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Words between ASCII white space, the bounds of each text's words, and where each word begins."""
     is_space = np.zeros(256, bool)
     is_space[list(WORD_SPACES)] = True
     inside = ~is_space[data]
@@ -64,7 +64,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndar
     starts[first] = inside[first]
     at = np.flatnonzero(starts)
     offsets = np.append(np.cumsum(inside)[at] - 1, np.count_nonzero(inside)) if len(at) else np.zeros(1, np.int64)
-    return binary_array(data[inside], offsets), np.searchsorted(at, bounds)
+    return binary_array(data[inside], offsets), np.searchsorted(at, bounds), at
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
@@ -78,7 +78,7 @@ def hash_words(words: pa.Array) -> np.ndarray:
 def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts and the bounds of each text's words."""
     data, bounds = text_bytes(texts)
-    words, word_bounds = split_words(lower_ascii(data) if lower else data, bounds)
+    words, word_bounds, _ = split_words(lower_ascii(data) if lower else data, bounds)
     return hash_words(words), word_bounds
 
 
