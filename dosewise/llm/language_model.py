@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dosewise.llm.stored import stored
 from dosewise.llm.text import mix, slices, word_hashes
 from dosewise.llm.trie import Level, quantise, restore
-from dosewise.session import work_dir
+from dosewise.session import ship_package, work_dir
 
 ORDER = 2
 DISCOUNT = 0.75
@@ -180,6 +180,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     or empty text is its end alone. Rows without doc_id train. Other columns
     are ignored.
     """
+    ship_package(docs.sparkSession)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False)).alias("held_out")
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", held_out)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from dosewise.llm.stored import stored
 from dosewise.llm.text import slices
 from dosewise.llm.tokens import encoder, tokenizer_path
+from dosewise.session import ship_package
 
 SEQUENCE_LENGTH = 2048
 OPEN_SEQUENCES = 64
@@ -144,6 +145,7 @@ def pack_documents(
     packed as often as they occur; other columns are ignored. An empty table
     gives no rows. ``ids`` holds the tokens unless ``keep_ids`` is false.
     """
+    ship_package(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = OpenSequences(length, most_open)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dosewise.llm.text import slices
 from dosewise.llm.tokens import encoder, tokenizer_path
-from dosewise.session import work_dir
+from dosewise.session import ship_package, work_dir
 
 END_ID = 2
 INDEX = "shard_number int, shard string, position bigint, size bigint, doc_id bigint, n_tokens bigint, shard_start bigint"
@@ -63,6 +63,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, separator: str,
     can't be addressed and are left out. Returns the index. It names only
     shards of tasks that succeeded, so a repeated task leaves no double rows.
     """
+    ship_package(docs.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId()
@@ -104,6 +105,7 @@ def read_records(index: DataFrame, folder: str, keep_ids: bool = True) -> DataFr
     shards = index.groupBy("shard_number").agg(F.sum("n_tokens").alias("tokens"))
     before = Window.orderBy("shard_number").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard_number", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
+    ship_package(index.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pafs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")

@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from dosewise.llm.stored import stored
 from dosewise.llm.text import hash_words, lower_ascii, mix, slices, split_words, text_bytes
+from dosewise.session import ship_package
 
 SPAN_SENTENCES = 2
 SPAN_WORDS = 12
@@ -78,6 +79,7 @@ def remove_repeats(docs: DataFrame, least_sentences: int = SPAN_SENTENCES, least
     lose the same sentences, and rows without an id are left as they are.
     Missing texts stay missing. An empty table gives no rows.
     """
+    ship_package(docs.sparkSession)
     docs = docs.drop("n_sentences", "n_removed")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

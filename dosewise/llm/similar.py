@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from dosewise.llm.components import components
 from dosewise.llm.stored import stored
 from dosewise.llm.text import mix, shingle_sets, slices
+from dosewise.session import ship_package
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -31,6 +32,11 @@ CLASS_SIZE = 8
 #: Shingles counted at once in a task, and per group when counts are added up.
 COUNTED_AT_ONCE = 1 << 22
 KEY_BITS = 48
+#: Rounds in which each document meets one other before all that is left is compared.
+STAR_ROUNDS = 2
+#: Keys of more documents than this are compared in chunks instead of pairs.
+MOST_PAIRED = 32
+CHUNK_SHINGLES = 1 << 16
 
 
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
@@ -188,6 +194,75 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def compare_chunks(pairs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the documents of two chunks, one for each document and other component."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                x, y = ([np.frombuffer(s, np.uint64) for s in row[f"sets_{k}"]] for k in "ab")
+                sizes = np.array([len(s) for s in y])
+                starts, other = np.append(0, np.cumsum(sizes)[:-1]), np.array(row["components_b"])
+                tokens, number = np.unique(np.concatenate(y), return_inverse=True)
+                links = []
+                for doc_id, component, own in zip(row["ids_a"], row["components_a"], x):
+                    held = np.zeros(len(tokens) + 1, np.int64)
+                    at = np.searchsorted(tokens, own)
+                    held[at[(at < len(tokens)) & (tokens[np.minimum(at, len(tokens) - 1)] == own)]] = 1
+                    common = np.add.reduceat(held[number], starts)
+                    similar = (100 * common >= percent * (len(own) + sizes - common)) & (other != component)
+                    found = np.flatnonzero(similar)
+                    _, first = np.unique(other[found], return_index=True)
+                    links += [(doc_id, row["ids_b"][k]) for k in found[first]]
+                if links:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
+
+    return pairs.mapInArrow(compare, "a bigint, b bigint")
+
+
+def links_in_large_teams(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between components among documents under keys that very many share.
+
+    ``members`` has key, doc_id and component. Documents that such keys connect
+    form a team. Its sets travel in chunks, and pairs of chunks are compared
+    as a whole, so no row is made for each pair of documents. Two chunks of
+    one and the same component need no comparison.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+
+        def chunk() -> pa.RecordBatch:
+            team, component, ids, sets = zip(*held)
+            held.clear()
+            row = {"team": [team[0]], "chunk": [min(ids)], "low": [min(component)], "high": [max(component)], "ids": [ids], "components": [component], "sets": [sets]}
+            kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())] * 2 + [pa.list_(pa.binary())]
+            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row.values(), kinds)], names=list(row))
+
+        size = 0
+        for part in slices(batches):
+            rows = zip(*(part.column(c).to_pylist() for c in ("team", "component", "doc_id")), shingle_sets(part.column("text"), words))
+            for team, component, doc_id, own in rows:
+                if held and (team != held[0][0] or size + len(own) > CHUNK_SHINGLES):
+                    yield chunk()
+                    size = 0
+                held.append((team, component, doc_id, own.tobytes()))
+                size += len(own)
+        if held:
+            yield chunk()
+
+    heads = members.groupBy("key").agg(F.min("doc_id").alias("a"))
+    teams = components(members.join(heads, "key").select("a", F.col("doc_id").alias("b")))
+    known = members.select("doc_id", "component").distinct().join(teams.select(F.col("id").alias("doc_id"), F.col("component").alias("team")), "doc_id")
+    rows = known.join(texts, "doc_id").select("team", "component", "doc_id", "text")
+    ordered = rows.repartitionByRange("team", "component", "doc_id").sortWithinPartitions("team", "component", "doc_id")
+    kind = "team bigint, chunk bigint, low bigint, high bigint, ids array<bigint>, components array<bigint>, sets array<binary>"
+    chunks = stored(ordered.mapInArrow(pack, kind), "chunks")
+    one, two = (chunks.select("team", *(F.col(c).alias(f"{c}_{x}") for c in ("chunk", "low", "high", "ids", "components", "sets"))) for x in "ab")
+    differ = "not (low_a = high_a and low_b = high_b and low_a = low_b)"
+    return compare_chunks(one.join(two, "team").where("chunk_a <= chunk_b").where(differ), percent)
+
+
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Group the documents that links of similar texts connect.
 
@@ -198,8 +273,10 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
 
     Equal sets are joined as one. Of the others, each first meets the smallest
     document under its keys; that joins most of a group of copies. Then all
-    pairs under a common key that are still in different groups are compared.
+    that are still in different groups under a common key are compared: in
+    pairs under keys of few documents, in chunks under the others.
     """
+    ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
     sizes = stored(fingerprints(docs, words), "sets")
     first = sizes.where("n_shingles > 0").groupBy("n_shingles", "sum_1", "sum_2").agg(F.min("doc_id").alias("leader"))
@@ -218,35 +295,44 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     asked = stored(shared.select("doc_id").distinct(), "asked")
     texts = stored(docs.join(asked, "doc_id"), "texts")
 
-    links = shared.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
-    tested = links
-    grouped = shared.withColumn("component", F.col("doc_id"))
     near = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-    for last in (False, False, True):
-        mixed = grouped.groupBy("key").agg(F.min(F.struct("component", "doc_id", "n")).alias("head"), F.max("component").alias("top"))
-        mixed = mixed.where("head.component < top")
-        if last:
-            open_keys = stored(grouped.join(mixed.select("key"), "key"), "open")
-            one, two = (open_keys.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "component"))) for x in "ab")
-            pairs = one.join(two, "key").where("component_a < component_b").where(near).select("doc_id_a", "doc_id_b").distinct()
-            pairs = pairs.toDF("a", "b")
-        else:
-            pairs = grouped.join(mixed, "key").where("component > head.component")
-            pairs = pairs.select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("head.n").alias("n_a"), F.col("n").alias("n_b"))
-            pairs = pairs.where(near).groupBy("a", "b").count().join(tested, ["a", "b"], "left_anti")
-            pairs = pairs.groupBy("b").agg(F.max(F.struct("count", -F.col("a"))).alias("best")).select((-F.col("best.col2")).alias("a"), "b")
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+    tested = links = shared.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    grouped = shared.withColumn("component", F.col("doc_id"))
+    for _ in range(STAR_ROUNDS):
+        mixed = _mixed_keys(grouped)
+        pairs = grouped.join(mixed, "key").where("component > head.component")
+        pairs = pairs.select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("head.n").alias("n_a"), F.col("n").alias("n_b"))
+        pairs = pairs.where(near).groupBy("a", "b").count().join(tested, ["a", "b"], "left_anti")
+        pairs = pairs.groupBy("b").agg(F.max(F.struct("count", -F.col("a"))).alias("best")).select((-F.col("best.col2")).alias("a"), "b")
+        pairs = stored(pairs, "pairs")
         tested = tested.unionByName(pairs)
         links = links.unionByName(stored(verified(pairs, texts, words, percent), "links"))
-        groups = stored(components(links), "groups")
-        grouped = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
-    groups = groups.withColumnRenamed("id", "leader")
+        grouped = _with_components(shared, components(links))
+    left = stored(grouped.join(_mixed_keys(grouped).select("key", "members"), "key"), "open")
+    one, two = (left.where(F.col("members") <= MOST_PAIRED).select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "component"))) for x in "ab")
+    pairs = one.join(two, "key").where("component_a < component_b").where(near).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+    pairs = stored(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
+    links = links.unionByName(stored(verified(pairs, texts, words, percent), "links"))
+    large = left.where(F.col("members") > MOST_PAIRED).select("key", "doc_id", "component")
+    links = links.unionByName(stored(links_in_large_teams(large, texts, words, percent), "links"))
+    groups = components(links).withColumnRenamed("id", "leader")
     return members.join(groups, "leader", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "leader").alias("component_id")
     )
 
 
+def _mixed_keys(grouped: DataFrame) -> DataFrame:
+    """Keys with documents of several components, their number of documents and the first of these."""
+    head = F.min(F.struct("component", "doc_id", "n")).alias("head")
+    keys = grouped.groupBy("key").agg(head, F.max("component").alias("top"), F.count("*").alias("members"))
+    return keys.where("head.component < top").drop("top")
+
+
+def _with_components(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    grouped = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    return stored(grouped.withColumn("component", F.coalesce("component", "doc_id")), "grouped")
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     return similar_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dosewise.llm.text import binary_array, slices, text_bytes
 from dosewise.llm.tokens import tokenizer_path
+from dosewise.session import ship_package
 
 UNKNOWN_PENALTY = 10.0
 MAX_CHUNKS = 2_000_000
@@ -111,6 +112,7 @@ def token_counts(docs: DataFrame, model: str) -> DataFrame:
 
     Repeated rows stay, other columns are ignored.
     """
+    ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count_column = counter(model).count_column

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.llm.text import slices
+from dosewise.session import ship_package
 
 RESPONSE_COLUMNS = ("record_id", "uri", "date", "http_headers", "payload")
 DERIVED = (
@@ -74,6 +75,7 @@ def derived_records(responses: DataFrame) -> DataFrame:
     empty one; a response without record_id can't be referred to and gives no
     records. Repeated rows give repeated records.
     """
+    ship_package(docs.sparkSession)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [f.split()[0] for f in DERIVED.split(", ")]
