@@ -64,11 +64,11 @@ def meeting_places(index: DataFrame, plan: DataFrame, slack: int = 0) -> DataFra
     """
     wide = 2 * slack + 1
     lists = index.join(plan.select("item", "place", "term").distinct(), "term")
-    shift = F.col("position") - F.col("place")
+    shift = (F.col("position") - F.col("place")).cast("int")
     if slack:
         # Words near each other may lie on both sides of a boundary.
-        shift = F.explode(F.array_distinct(F.array(*(F.floor((shift + d) / wide) * wide for d in (-slack, slack)))))
-    seen = lists.select("doc_id", "item", shift.cast("int").alias("shift"), "place").groupBy("doc_id", "item", "shift").agg(F.collect_set("place").alias("seen"))
+        shift = F.explode(F.array_distinct(F.array(*(F.floor((shift + d) / wide) * wide for d in (-slack, slack)))).cast("array<int>"))
+    seen = lists.select("doc_id", "item", shift.alias("shift"), "place").groupBy("doc_id", "item", "shift").agg(F.collect_set("place").alias("seen"))
     windows = plan.groupBy("item", "start").agg(F.collect_list("place").alias("places")).groupBy("item").agg(F.collect_set("places").alias("windows"))
     complete = F.exists("windows", lambda w: F.size(F.array_except(w, F.col("seen"))) == 0)
     return seen.join(windows, "item").where(complete).select("doc_id", "item", "shift")

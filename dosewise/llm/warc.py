@@ -75,7 +75,7 @@ def derived_records(responses: DataFrame) -> DataFrame:
     empty one; a response without record_id can't be referred to and gives no
     records. Repeated rows give repeated records.
     """
-    ship_package(docs.sparkSession)
+    ship_package(responses.sparkSession)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [f.split()[0] for f in DERIVED.split(", ")]
