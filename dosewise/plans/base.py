@@ -39,7 +39,7 @@ WITH h AS (
          coalesce(p.p_feasible, 0.90) AS p_feasible,
          coalesce(p.hz_min, 38.0) AS hz_min,
          coalesce(p.hz_max, 54.0) AS hz_max,
-         coalesce(p.fallback_hz, 43.0) AS fallback_hz
+         p.fallback_hz AS fallback_hz
   FROM units u LEFT JOIN plants p ON upper(trim(u.plant_code)) = upper(trim(p.plant_code))
 ), r AS (
   SELECT h.unit_id, h._time_gateway AS ts,
@@ -53,7 +53,7 @@ WITH h AS (
          coalesce(s.p_feasible, 0.90) AS p_feasible,
          coalesce(s.hz_min, 38.0) AS hz_min,
          coalesce(s.hz_max, 54.0) AS hz_max,
-         coalesce(s.fallback_hz, 43.0) AS fallback_hz
+         s.fallback_hz AS fallback_hz
   FROM h LEFT JOIN s ON h.unit_id = s.unit_id
 ), rows_ AS (
   SELECT *, CASE WHEN preset = 'SRDD' THEN temp_out ELSE temp_in END AS temp FROM r
@@ -124,7 +124,7 @@ def control_rows(t: Tables, dedup: bool = True, settings_cols=None) -> DataFrame
     if dedup:
         h = hist_src.dedup_history(h)
     rows = hist_src.with_roles(h)
-    cols = settings_cols or ["preset", "target_nox", "p_feasible", "hz_min", "hz_max", "fallback_hz"]
+    cols = settings_cols or ["preset", "target_nox", "p_feasible", "hz_min", "hz_max", "fallback_override"]
     rows = with_unit_settings(rows, settings_of(t), cols)
     return rows.withColumn("temp", model_temp(F.col("temp_in"), F.col("temp_out"), F.col("preset")))
 

@@ -164,7 +164,7 @@ def fallback_setpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.where(lacking).select(
         "unit_id",
         "ts",
-        fallback_speed(F.col("fallback_hz"), F.col("hz_min"), F.col("hz_max")).alias("hz_1"),
+        fallback_speed(F.col("fallback_override"), F.col("hz_min"), F.col("hz_max")).alias("hz_1"),
         missing_inputs(F.col("o2"), F.col("temp"), F.col("nox")).alias("missing"),
     )
 
@@ -189,7 +189,7 @@ def choose_setpoint_query(spark: SparkSession, base_dir: str) -> DataFrame:
     scorer = linear_scorer(o2=F.col("o2"), **STANDIN)
     pick = choose_setpoint(cands, scorer, F.col("target_nox"), F.col("p_feasible"))
     lacking = F.col("o2").isNull() | F.col("temp").isNull() | F.col("nox").isNull()
-    fb = fallback_speed(F.col("fallback_hz"), F.col("hz_min"), F.col("hz_max"))
+    fb = fallback_speed(F.col("fallback_override"), F.col("hz_min"), F.col("hz_max"))
     r = r.withColumn("_pick", pick)
     return r.select(
         "unit_id",
@@ -274,7 +274,7 @@ FROM plants
 
 def attach_plant_settings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every unit's effective control settings."""
-    return settings_of(tables(spark, base_dir))
+    return settings_of(tables(spark, base_dir)).drop("fallback_override")
 
 
 ATTACH_PLANT_SETTINGS_SQL = """

@@ -29,6 +29,7 @@ from dosewise.operators.timeseries import (
     shifted_value,
 )
 from dosewise.plans.base import FEED_BUCKETS_SQL, feed_buckets, settings_of, stored, tables
+from dosewise.session import work_dir
 from dosewise.sources.plants import model_temp, with_unit_settings
 from dosewise.sources.tables import Tables
 
@@ -318,8 +319,12 @@ def training_rows(t: Tables, drop_missing: bool = False, buckets: DataFrame | No
 
 
 def forecast_training_set(spark: SparkSession, base_dir: str, drop_missing: bool = False) -> DataFrame:
-    """Labelled, weighted forecast training rows: time, label, spike flag, weight, features."""
-    j = training_rows(tables(spark, base_dir), drop_missing)
+    """Labelled, weighted forecast training rows, written as a snapshot with their base readings and read back."""
+    base = ("nox", "o2", "temp_in", "temp_out")
+    path = work_dir(spark, "training-snapshot")
+    rows = training_rows(tables(spark, base_dir), drop_missing)
+    rows.select("unit_id", "ts", *base, "label", "is_spike", "weight", "features").write.parquet(path)
+    j = spark.read.parquet(path)
     return j.select("unit_id", "ts", "label", "is_spike", "weight", "features")
 
 

@@ -48,6 +48,8 @@ def unit_settings(units: DataFrame, plants: DataFrame) -> DataFrame:
         F.coalesce("hz_min", F.lit(S.DEFAULT_HZ_MIN)).alias("hz_min"),
         F.coalesce("hz_max", F.lit(S.DEFAULT_HZ_MAX)).alias("hz_max"),
         F.coalesce("fallback_hz", F.lit(S.DEFAULT_FALLBACK_HZ)).alias("fallback_hz"),
+        # The override alone: where it is unset, the search falls back to the upper bound.
+        F.col("fallback_hz").alias("fallback_override"),
     )
 
 
