@@ -189,6 +189,7 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    texts = _texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
@@ -254,7 +255,7 @@ def links_in_large_teams(members: DataFrame, texts: DataFrame, words: int, perce
     heads = members.groupBy("key").agg(F.min("doc_id").alias("a"))
     teams = components(members.join(heads, "key").select("a", F.col("doc_id").alias("b")))
     known = members.select("doc_id", "component").distinct().join(teams.select(F.col("id").alias("doc_id"), F.col("component").alias("team")), "doc_id")
-    rows = known.join(texts, "doc_id").select("team", "component", "doc_id", "text")
+    rows = known.join(_texts_of(texts, known), "doc_id").select("team", "component", "doc_id", "text")
     ordered = rows.repartitionByRange("team", "component", "doc_id").sortWithinPartitions("team", "component", "doc_id")
     kind = "team bigint, chunk bigint, low bigint, high bigint, ids array<bigint>, components array<bigint>, sets array<binary>"
     chunks = stored(ordered.mapInArrow(pack, kind), "chunks")
@@ -321,6 +322,11 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     )
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts that are needed, so that a join doesn't send the others."""
+    return texts.join(stored(ids.select("doc_id").distinct(), "needed"), "doc_id", "left_semi")
+
+
 def _mixed_keys(grouped: DataFrame) -> DataFrame:
     """Keys with documents of several components, their number of documents and the first of these."""
     head = F.min(F.struct("component", "doc_id", "n")).alias("head")
