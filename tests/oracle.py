@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -51,7 +52,7 @@ def _norm(v):
         return v + 0.0
     if isinstance(v, int):
         return float(v)
-    if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo"):
+    if isinstance(v, dt.date):
         t = pd.Timestamp(v)
         return t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
     return v
