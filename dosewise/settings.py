@@ -130,27 +130,6 @@ ENVELOPE_CONSTANTS = (
 PLANT_TIME_ZONE = "Asia/Seoul"
 
 
-@dataclass(frozen=True)
-class SearchSettings:
-    """Setpoint search for one decision."""
-
-    target_nox: float = DEFAULT_TARGET_NOX
-    p_feasible: float = DEFAULT_P_FEASIBLE
-    hz_min: float = DEFAULT_HZ_MIN
-    hz_max: float = DEFAULT_HZ_MAX
-    fallback_hz: float = DEFAULT_FALLBACK_HZ
-    n_candidates: int | None = None
-    round_to_int: bool = True
-
-
-@dataclass(frozen=True)
-class FeatureSettings:
-    """Rolling feature windows, in seconds."""
-
-    mean_std_windows: tuple[int, ...] = MEAN_STD_WINDOWS
-    momentum_windows: tuple[int, ...] = MOMENTUM_WINDOWS
-
-
 @dataclass(frozen=True)
 class SpikeSettings:
     """Spike-weighted label settings."""
