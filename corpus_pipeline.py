@@ -37,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur in an earlier document; drop documents of which nothing is left."""
-    left = remove_repeats(docs).where("n_removed < n_sentences or n_removed = 0")
+    left = remove_repeats(docs).where("text <> '' or n_removed = 0")
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return left.withColumn("n_chars", length).select(*docs.columns)
 

@@ -132,6 +132,29 @@ def test_repeats_keep_the_first_passage(spark):
     assert got[2].text == "head Alpha beta gamma delta epsilon. Own words here." and got[2].n_removed == 2
 
 
+def test_repeats_that_begin_and_end_within_sentences(spark):
+    # Made-up words; each copy stands within other sentences, or in one without any full stop.
+    rnd = random.Random(3)
+
+    def made(n, stops=0.0):
+        return [f"v{rnd.randrange(10**6)}" + "." * (rnd.random() < stops) for _ in range(n)]
+
+    passages = [made(50 + k % 30, stops=(0, 0.05, 0.2)[k % 3]) for k in range(60)]
+    rows, own = [], {}
+    for d in range(180):
+        before, after = made(rnd.randrange(1, 40)), made(rnd.randrange(1, 40))
+        rows.append((d, " ".join([*before, *passages[d % 60], *after])))
+        own[d] = before, after
+    got = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    for d, text in rows:
+        if d < 60:
+            assert (got[d].text, got[d].n_removed) == (text, 0)
+            continue
+        left, (before, after) = got[d].text.split(), own[d]
+        assert left[: len(before)] == before and left[-len(after) :] == after
+        assert len(left) - len(before) - len(after) <= 30 and got[d].n_removed > 0
+
+
 def test_contamination_equals_a_scan_of_all_windows(spark, docs, texts):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [(1, texts[3][1]), (2, texts[9][1][:60]), (10, "w1 w2"), (11, None), (12, "..."), (12, texts[20][1])]
