@@ -23,8 +23,6 @@ from dosewise.session import ship_package, work_dir
 
 ORDER = 2
 DISCOUNT = 0.75
-#: Successors of a context are kept from this count on; the rest counts for shorter contexts.
-LEAST_COUNT = 2
 TOKENS_PER_PART = 1 << 22
 END = np.uint64(0x2545F4914F6CDD1D)
 _SEED = np.uint64(0x9E3779B97F4A7C15)
@@ -106,16 +104,12 @@ def count_successors(docs: DataFrame, folder: str, order: int, part_bits: int) -
         pairs, counts = pairs[starts], np.add.reduceat(counts, starts)
         owner = (pairs >> np.uint64(32)).astype(np.int64)
         totals = np.bincount(owner, counts, len(distinct)).astype(np.int64)
-        often = counts >= LEAST_COUNT
-        pairs, owner = pairs[often], owner[often]
-        shares = (counts[often] - DISCOUNT) / totals[owner]
+        shares = (counts - DISCOUNT) / totals[owner]
         rest = 1 - np.bincount(owner, shares, len(distinct))
         successors = np.bincount(owner, minlength=len(distinct))
-        size = rows[0]["size"]
-        known = np.ones(len(distinct), bool) if size == 1 else successors > 0
-        first = np.append(0, np.cumsum(successors[known]))
-        name = Level.write(folder, distinct[known], totals[known], quantise(rest[known]), first, pairs.astype(np.uint32), quantise(shares))
-        stats = [size, rows[0]["part"], len(distinct), int(totals.sum()), int((totals == 1).sum()), int((totals == 2).sum())]
+        first = np.append(0, np.cumsum(successors))
+        name = Level.write(folder, distinct, totals, quantise(rest), first, pairs.astype(np.uint32), quantise(shares))
+        stats = [rows[0]["size"], rows[0]["part"], len(distinct), int(totals.sum()), int((totals == 1).sum()), int((totals == 2).sum())]
         return pa.table({k: [v] for k, v in zip(("size", "part", "contexts", "tokens", "once", "twice"), stats)} | {"file": [name]})
 
     packed = docs.select("text").mapInArrow(count, "size bigint, part bigint, contexts binary, successors binary, words binary, counts binary")

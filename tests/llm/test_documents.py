@@ -223,6 +223,37 @@ def test_language_model_counts_and_held_out_score(spark, docs, texts):
     assert sum(r.score for r in got.values() if r.held_out) > sum(r.base_score for r in got.values() if r.held_out)
 
 
+def plain_scores(words, held, order):
+    """Each text's log10 probability with every count of the training texts; a text's end is None."""
+    after = collections.defaultdict(collections.Counter)
+    padded = {d: [None] * (order - 1) + own for d, own in words.items()}
+    for d, own in padded.items():
+        for i in range(order - 1, len(own) if not held[d] else 0):
+            for size in range(order):
+                after[tuple(own[i - size : i])][own[i]] += 1
+    counts = after[()]
+    total, (once, twice) = sum(counts.values()), (sum(n == k for n in counts.values()) for k in (1, 2))
+    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.05
+    scores = {}
+    for d, own in padded.items():
+        scores[d] = 0.0
+        for i in range(order - 1, len(own)):
+            chance = (counts[own[i]] - discount if own[i] in counts else discount * len(counts)) / total
+            for size in range(1, order):
+                if found := after.get(tuple(own[i - size : i])):
+                    chance = (max(found[own[i]] - 0.75, 0) + 0.75 * len(found) * chance) / sum(found.values())
+            scores[d] += np.log10(chance)
+    return scores
+
+
+def test_language_model_uses_successors_of_every_count(docs, texts):
+    words = {d: [*SPACED.findall(lower(t)), None] for d, t in texts}
+    held = {d: zlib.crc32(str(d).encode()) % 10 == 0 for d in words}
+    want = plain_scores(words, held, order=2)
+    for r in language_model.score_texts(docs, order=2).collect():
+        assert r.score == pytest.approx(want[r.doc_id], abs=3e-4 * r.n_tokens)
+
+
 def test_token_counts_equal_the_unigram_tokenizer(texts):
     from tokenizers.models import Unigram
 
