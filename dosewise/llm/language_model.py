@@ -21,7 +21,7 @@ from dosewise.llm.text import mix, slices, word_hashes
 from dosewise.llm.trie import Level, quantise, restore
 from dosewise.session import ship_package, work_dir
 
-ORDER = 2
+ORDER = 3
 DISCOUNT = 0.75
 TOKENS_PER_PART = 1 << 22
 END = np.uint64(0x2545F4914F6CDD1D)
@@ -35,24 +35,26 @@ def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def contexts_of(tokens: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` tokens before each token; ends stand before every text."""
+    """A 48-bit hash, in the upper bits, of the ``size`` tokens before each token; ends stand before every text."""
     starts = np.append(0, ends[:-1] + 1)
     place = np.arange(len(tokens)) - np.repeat(starts, ends - starts + 1)
     result = np.append(END, tokens[:-1])
     for back in range(2, size + 1):
         further = np.append(np.full(back, END), tokens)[: len(tokens)]
         result = mix(result * _SEED + np.where(place < back, END, further))
-    return result
+    return result >> np.uint64(16) << np.uint64(16)
 
 
 def planes(values: np.ndarray) -> bytes:
-    """Values byte by byte, all lowest bytes first, so that small ones compress."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """Values byte by byte, all lowest bytes first, compressed, after their number."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def from_planes(data: bytes, kind) -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    plain = pa.decompress(data[8:], width * int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
 def counted(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -107,8 +109,12 @@ def count_successors(docs: DataFrame, folder: str, order: int, part_bits: int) -
         shares = (counts - DISCOUNT) / totals[owner]
         rest = 1 - np.bincount(owner, shares, len(distinct))
         successors = np.bincount(owner, minlength=len(distinct))
-        first = np.append(0, np.cumsum(successors))
-        name = Level.write(folder, distinct, totals, quantise(rest), first, pairs.astype(np.uint32), quantise(shares))
+        # Most longer contexts occur once, so their probabilities are known. Only the counts of single words are asked for.
+        single = (totals == 1) & (rows[0]["size"] > 1)
+        many, words = ~single[owner], pairs.astype(np.uint32)
+        first = np.append(0, np.cumsum(successors[~single]))
+        known = totals if rows[0]["size"] == 1 else totals[:0]
+        name = Level.write(folder, distinct[~single], known, quantise(rest[~single]), first, words[many], quantise(shares[many]), distinct[single], words[~many])
         stats = [rows[0]["size"], rows[0]["part"], len(distinct), int(totals.sum()), int((totals == 1).sum()), int((totals == 2).sum())]
         return pa.table({k: [v] for k, v in zip(("size", "part", "contexts", "tokens", "once", "twice"), stats)} | {"file": [name]})
 
@@ -143,12 +149,17 @@ class Scorer:
             level = Level.open(self.folder, self.files[size, int(parts[a])])
             at = level.find(distinct[a:b])
             there = at >= 0
-            counts[a:b][there] = level.counts[at[there]]
+            if size == 1:
+                counts[a:b][there] = level.counts[at[there]]
             rest[a:b][there] = restore(level.rest[at[there]])
             low, high = np.zeros((2, b - a), np.int64)
             low[there], high[there] = level.first[at[there]], level.first[at[there] + 1]
             own = by_context[edges[a] : edges[b]]
             shares[own] = level.successors(low[number[own] - a], high[number[own] - a], words[own])
+            at = level.find_single(distinct[a:b])
+            rest[a:b][at >= 0] = DISCOUNT
+            own = own[at[number[own] - a] >= 0]
+            shares[own] = (1 - DISCOUNT) * (level.single_words[at[number[own] - a]] == words[own])
         return counts[number], rest[number], shares
 
     def score(self, tokens: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

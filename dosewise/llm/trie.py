@@ -24,6 +24,40 @@ def restore(codes: np.ndarray) -> np.ndarray:
     return 10.0 ** (codes * -STEP)
 
 
+def search(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value is among those from ``low`` to ``high``, which are sorted; -1 if it isn't there."""
+    found = np.full(len(wanted), -1)
+    asked = np.flatnonzero(low < high)
+    low, end, wanted = low[asked].copy(), high[asked], wanted[asked]
+    size = end - low
+    while len(size) and size.max() > 0:
+        half = size >> 1
+        middle = np.minimum(low + half, len(values) - 1)
+        right = (size > 0) & (values[middle] < wanted)
+        low = np.where(right, low + half + 1, low)
+        size = np.where(right, size - half - 1, half)
+    hit = low < end
+    hit[hit] = values[low[hit]] == wanted[hit]
+    found[asked[hit]] = low[hit]
+    return found
+
+
+def grouped(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bits 16 to 47 of sorted hashes; the lowest value of the bits above, then where each value's hashes begin."""
+    above = (contexts >> np.uint64(48)).astype(np.int64)
+    low, high = (above[0], above[-1]) if len(above) else (0, 0)
+    return (contexts >> np.uint64(16)).astype(np.uint32), np.append(low, np.searchsorted(above, np.arange(low, high + 2)))
+
+
+def find_grouped(values: np.ndarray, groups: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Each hash's number among those that ``grouped`` took, -1 if it isn't there."""
+    above = (contexts >> np.uint64(48)).astype(np.int64) - groups[0]
+    inside = (above >= 0) & (above < len(groups) - 2)
+    above = np.where(inside, above, 0)
+    low, high = groups[above + 1], np.where(inside, groups[above + 2], 0)
+    return search(values, low, high, (contexts >> np.uint64(16)).astype(np.uint32))
+
+
 class EliasFano:
     """A monotone sequence: upper bits in unary, lower bits plain, any element read by itself."""
 
@@ -61,23 +95,26 @@ class EliasFano:
 class Level:
     """Contexts with their successors: one part of one n-gram order.
 
-    contexts: sorted hashes; counts: tokens that follow each; rest: codes of
-    the probability left to shorter contexts; first: where each context's
-    successors begin; words: 32-bit hashes, sorted within a context; codes:
-    their discounted probabilities.
+    contexts: bits 16 to 47 of sorted hashes; groups: the lowest value of the
+    16 bits above them, then where each value's contexts begin; counts: tokens
+    that follow each, or nothing; rest: codes of the probability left to
+    shorter contexts; first: where each context's successors begin; words:
+    32-bit hashes, sorted within a context; codes: their discounted
+    probabilities. Contexts that occur once may stand apart, with the word that
+    follows: single_contexts, single_groups and single_words.
     """
 
-    ARRAYS = ("contexts", "counts", "rest", "upper", "ones", "lower", "words", "codes")
+    ARRAYS = ("contexts", "groups", "counts", "rest", "upper", "ones", "lower", "words", "codes", "single_contexts", "single_groups", "single_words")
 
     def __init__(self, arrays: dict[str, np.ndarray]) -> None:
         self.__dict__.update(arrays)
         self.first = EliasFano(self.upper, self.ones, self.lower)
 
     @staticmethod
-    def write(folder: str, contexts, counts, rest, first, words, codes) -> str:
+    def write(folder: str, contexts, counts, rest, first, words, codes, single_contexts, single_words) -> str:
         """Store a level part in a new file; returns the file's name."""
         pointers = EliasFano.encode(first)
-        arrays = (contexts, counts, rest, pointers.upper, pointers.ones, pointers.lower, words, codes)
+        arrays = (*grouped(contexts), counts, rest, pointers.upper, pointers.ones, pointers.lower, words, codes, *grouped(single_contexts), single_words)
         name = f"{uuid.uuid4().hex}.ngrams"
         store, root = pafs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
@@ -108,24 +145,13 @@ class Level:
 
     def find(self, contexts: np.ndarray) -> np.ndarray:
         """Each context's number, -1 if it isn't there."""
-        if not len(self.contexts):
-            return np.full(len(contexts), -1)
-        at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
-        return np.where(self.contexts[at] == contexts, at, -1)
+        return find_grouped(self.contexts, self.groups, contexts)
+
+    def find_single(self, contexts: np.ndarray) -> np.ndarray:
+        """Each context's number among those that occur once and stand apart, -1 if it isn't there."""
+        return find_grouped(self.single_contexts, self.single_groups, contexts)
 
     def successors(self, low: np.ndarray, high: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Probability of each word among the successors from ``low`` to ``high``, 0 if it isn't one."""
-        found = np.zeros(len(words))
-        asked = np.flatnonzero(low < high)
-        low, end, wanted = low[asked].copy(), high[asked], words[asked]
-        size = end - low
-        while len(size) and size.max() > 0:
-            half = size >> 1
-            middle = np.minimum(low + half, len(self.words) - 1)
-            right = (size > 0) & (self.words[middle] < wanted)
-            low = np.where(right, low + half + 1, low)
-            size = np.where(right, size - half - 1, half)
-        hit = low < end
-        hit[hit] = self.words[low[hit]] == wanted[hit]
-        found[asked[hit]] = restore(self.codes[low[hit]])
-        return found
+        at = search(self.words, low, high, words)
+        return np.where(at >= 0, restore(self.codes[at]), 0.0) if len(self.codes) else np.zeros(len(words))

@@ -254,6 +254,14 @@ def test_language_model_uses_successors_of_every_count(docs, texts):
         assert r.score == pytest.approx(want[r.doc_id], abs=3e-4 * r.n_tokens)
 
 
+def test_language_model_uses_two_words_of_context(docs, texts):
+    words = {d: [*SPACED.findall(lower(t)), None] for d, t in texts}
+    held = {d: zlib.crc32(str(d).encode()) % 10 == 0 for d in words}
+    want = plain_scores(words, held, order=3)
+    for r in language_model.score_texts(docs).collect():
+        assert r.score == pytest.approx(want[r.doc_id], abs=5e-4 * r.n_tokens)
+
+
 def test_token_counts_equal_the_unigram_tokenizer(texts):
     from tokenizers.models import Unigram
 
