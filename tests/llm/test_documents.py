@@ -279,6 +279,15 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in got} == {(1, "Apache-2.0"), (4, "GPL-3.0")}
 
 
+def test_short_license_notices(spark):
+    rows = [(1, "Made by us. All rights reserved. Call us.\nALL RIGHTS RESERVED"), (2, "all rights reserved"), (3, "All rights are reserved."), (4, "reserved"),
+            (5, "All rights reserved. Licensed under the Apache License, Version 2.0.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.license, r.n_places) for r in licenses.license_matches(docs).collect()}
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert got == {(1, reserved, 2), (2, reserved, 1), (5, reserved, 1), (5, "Apache-2.0", 1)}
+
+
 def test_web_records_refer_to_their_response(spark):
     page = '<html><head><title>A &amp; b</title><script>var x="<p>";</script></head><body><p>One <b>two</b></p><a href="/x">link</a></body></html>'
     rows = [("<urn:uuid:1>", "http://a.example/", None, "Content-Type: text/html", page), ("<urn:uuid:2>", None, None, None, None), (None, "u", None, None, page)]
