@@ -21,7 +21,9 @@ BANDS = 16
 
 SHINGLE_WORDS = 5
 
-#: Common notices by SPDX identifier.
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+
+#: Common notices and file headers by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
@@ -36,6 +38,19 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("GPL-2.0", "This program is free software; " + _GNU.format("General Public License", "2")),
+    ("GPL-3.0", "This program is free software: " + _GNU.format("General Public License", "3")),
+    ("LGPL-2.1", "This library is free software; " + _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", "This program is free software: " + _GNU.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", "This program is free software: " + _GNU.format("Affero General Public License", "3")),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 
@@ -66,9 +81,11 @@ def with_bands(notices: DataFrame) -> DataFrame:
     return banded.withColumn("smallest", F.expr("array_min(transform(shingles, x -> x ^ seed)) ^ seed"))
 
 
-def license_matches(docs: DataFrame, notices: list[tuple[str, str]] | None = None, percent: int = PERCENT) -> DataFrame:
+def license_matches(docs: DataFrame, notices: DataFrame | list[tuple[str, str]] | None = None, percent: int = PERCENT) -> DataFrame:
     """Notices in the whole texts of ``docs``: doc_id, license, n_places, percent_found.
 
+    ``notices`` are rows (license, text), such as a table of full license
+    texts; without them the common ones are looked for.
     A row per document and license that occurs; percent_found is the largest
     share of a notice's five-word shingles in one window, n_places the number
     of separate places. Notices of fewer than five words must occur as a whole.
@@ -76,7 +93,9 @@ def license_matches(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     columns besides doc_id and text are ignored.
     """
     spark = docs.sparkSession
-    banded = stored(with_bands(spark.createDataFrame(notices or NOTICES, "license string, text string")), "notices")
+    if not isinstance(notices, DataFrame):
+        notices = spark.createDataFrame(notices or NOTICES, "license string, text string")
+    banded = stored(with_bands(notices), "notices")
     smallest = F.array(*(F.lit(r[0]) for r in banded.select("smallest").distinct().collect())).cast("array<bigint>")
     lengths = sorted(r[0] for r in banded.where("short > 0").select("short").distinct().collect())
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), words_of(F.col("text")).alias("words"))

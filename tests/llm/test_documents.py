@@ -288,6 +288,19 @@ def test_short_license_notices(spark):
     assert got == {(1, reserved, 2), (2, reserved, 1), (5, reserved, 1), (5, "Apache-2.0", 1)}
 
 
+def test_license_file_headers_and_own_table(spark):
+    gnu = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that"
+    rows = [(1, gnu.format(3)), (2, "import x\n" + gnu.format(2)), (3, isc), (4, "One may use this on Sundays only, and never in the rain.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in licenses.license_matches(docs).collect()} == {(1, "GPL-3.0"), (2, "GPL-2.0"), (3, "ISC")}
+    own = spark.createDataFrame([("Sunday", rows[3][1])], "license string, text string")
+    assert {(r.doc_id, r.license) for r in licenses.license_matches(docs, own).collect()} == {(4, "Sunday")}
+
+
 def test_web_records_refer_to_their_response(spark):
     page = '<html><head><title>A &amp; b</title><script>var x="<p>";</script></head><body><p>One <b>two</b></p><a href="/x">link</a></body></html>'
     rows = [("<urn:uuid:1>", "http://a.example/", None, "Content-Type: text/html", page), ("<urn:uuid:2>", None, None, None, None), (None, "u", None, None, page)]
