@@ -67,6 +67,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark resolves it to, for tasks that open files themselves."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+    return full if "://" in full else full.replace(":", "://", 1)
+
+
 def ship_by_value(module_name: str) -> None:
     """Serialize a module's functions by value into Python tasks.
 
