@@ -118,18 +118,19 @@ def frequent_shingles(docs: DataFrame, words: int, total: int) -> tuple[np.ndarr
     return keys[order], counts[order]
 
 
-def index_keys(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of one set; ``counts`` is 0 for rare shingles.
+def index_keys(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index keys of one set, and for each the shingles before it in the order; ``counts`` is 0 for rare shingles.
 
     Of a set of n, a similar one lacks ``lost`` at most. So many rare shingles
     plus one are enough. A class with m shingles in the prefix has no common
-    pair only if m - 1 of them are lacking.
+    pair only if m - 1 of them are lacking. Where a key holds the first
+    shingle that two sets share, neither shares those before it.
     """
     n = len(shingles)
     lost = n - -(-percent * n // 100)
     rare = shingles[counts == 0]
     if len(rare) > lost:
-        return rare[: lost + 1]
+        return rare[: lost + 1], np.arange(lost + 1)
     often = np.flatnonzero(counts)
     often = shingles[often[np.lexsort((shingles[often], counts[often]))]]
     keys = [rare]
@@ -147,11 +148,12 @@ def index_keys(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.nda
             if not same.any():
                 break
             keys.append(mix(member[:-gap][same] * np.uint64(0x9E3779B97F4A7C15) + member[gap:][same] + np.uint64(size)))
-    return np.concatenate(keys)
+    keys = np.concatenate(keys)
+    return keys, np.minimum(np.arange(len(keys)), len(rare))
 
 
 def postings(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Rows (key, doc_id, n): every document under each of its index keys."""
+    """Rows (key, doc_id, n, before): every document under each of its index keys, with the size of its set."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,12 +171,13 @@ def postings(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarr
                 at = np.minimum(np.searchsorted(known, short), len(known) - 1)
                 counts[asked] = np.where(known[at] == short, known_counts[at], 0)
             ends = np.cumsum(sizes)
-            keys = [index_keys(s, counts[e - len(s) : e], percent) if len(s) > 1 else s[:0] for s, e in zip(sets, ends)]
-            times = np.array([len(k) for k in keys], np.int64)
-            columns = [np.concatenate(keys).astype(np.int64), np.repeat(part.column("doc_id").to_numpy(), times), np.repeat(sizes, times)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "doc_id", "n"])
+            found = [index_keys(s, counts[e - len(s) : e], percent) if len(s) > 1 else (s[:0], s[:0]) for s, e in zip(sets, ends)]
+            keys, before = (np.concatenate(x).astype(np.int64) for x in zip(*found))
+            times = np.array([len(k) for k, _ in found], np.int64)
+            columns = [keys, np.repeat(part.column("doc_id").to_numpy(), times), np.repeat(sizes, times), before]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "doc_id", "n", "before"])
 
-    return docs.mapInArrow(index, "key bigint, doc_id bigint, n bigint")
+    return docs.mapInArrow(index, "key bigint, doc_id bigint, n bigint, before bigint")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -292,17 +295,19 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     total = members.where("leader = doc_id").agg(F.sum("n_shingles")).first()[0] or 0
     found = postings(leaders, words, percent, frequent_shingles(leaders, words, total))
     heads = found.withColumn("members", F.expr("count(*) over (partition by key)")).where("members > 1")
-    shared = stored(heads.select("key", "doc_id", "n"), "postings")
+    shared = stored(heads.select("key", "doc_id", "n", "before"), "postings")
     asked = stored(shared.select("doc_id").distinct(), "asked")
     texts = stored(docs.join(asked, "doc_id"), "texts")
 
-    near = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    # If the key has the first shingle that a pair shares, this many more can follow. A similar pair has such a key.
+    most = "least(n_a - before_a, n_b - before_b)"
+    near = f"100 * {most} >= {percent} * (n_a + n_b - {most})"
     tested = links = shared.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
     grouped = shared.withColumn("component", F.col("doc_id"))
     for _ in range(STAR_ROUNDS):
         mixed = _mixed_keys(grouped)
         pairs = grouped.join(mixed, "key").where("component > head.component")
-        pairs = pairs.select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("head.n").alias("n_a"), F.col("n").alias("n_b"))
+        pairs = pairs.select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"), *(F.col(f"{x}{c}").alias(f"{c}_{y}") for x, y in (("head.", "a"), ("", "b")) for c in ("n", "before")))
         pairs = pairs.where(near).groupBy("a", "b").count().join(tested, ["a", "b"], "left_anti")
         pairs = pairs.groupBy("b").agg(F.max(F.struct("count", -F.col("a"))).alias("best")).select((-F.col("best.col2")).alias("a"), "b")
         pairs = stored(pairs, "pairs")
@@ -310,7 +315,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
         links = links.unionByName(stored(verified(pairs, texts, words, percent), "links"))
         grouped = _with_components(shared, components(links))
     left = stored(grouped.join(_mixed_keys(grouped).select("key", "members"), "key"), "open")
-    one, two = (left.where(F.col("members") <= MOST_PAIRED).select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "component"))) for x in "ab")
+    one, two = (left.where(F.col("members") <= MOST_PAIRED).select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "before", "component"))) for x in "ab")
     pairs = one.join(two, "key").where("component_a < component_b").where(near).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
     pairs = stored(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(stored(verified(pairs, texts, words, percent), "links"))
@@ -329,7 +334,7 @@ def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _mixed_keys(grouped: DataFrame) -> DataFrame:
     """Keys with documents of several components, their number of documents and the first of these."""
-    head = F.min(F.struct("component", "doc_id", "n")).alias("head")
+    head = F.min(F.struct("component", "doc_id", "n", "before")).alias("head")
     keys = grouped.groupBy("key").agg(head, F.max("component").alias("top"), F.count("*").alias("members"))
     return keys.where("head.component < top").drop("top")
 
