@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dosewise.llm.stored import stored
 from dosewise.llm.text import mix, slices, word_hashes
 from dosewise.llm.trie import Level, quantise, restore
-from dosewise.session import ship_package, work_dir
+from dosewise.session import full_path, ship_package, work_dir
 
 ORDER = 3
 DISCOUNT = 0.75
@@ -147,7 +147,7 @@ class Scorer:
             if (size, int(parts[a])) not in self.files:
                 continue
             level = Level.open(self.folder, self.files[size, int(parts[a])])
-            at = level.find(distinct[a:b])
+            at = level.contexts.find(distinct[a:b])
             there = at >= 0
             if size == 1:
                 counts[a:b][there] = level.counts[at[there]]
@@ -156,7 +156,7 @@ class Scorer:
             low[there], high[there] = level.first[at[there]], level.first[at[there] + 1]
             own = by_context[edges[a] : edges[b]]
             shares[own] = level.successors(low[number[own] - a], high[number[own] - a], words[own])
-            at = level.find_single(distinct[a:b])
+            at = level.single.find(distinct[a:b])
             rest[a:b][at >= 0] = DISCOUNT
             own = own[at[number[own] - a] >= 0]
             shares[own] = (1 - DISCOUNT) * (level.single_words[at[number[own] - a]] == words[own])
@@ -190,8 +190,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", held_out)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     part_bits = max(1, (size // 6 // TOKENS_PER_PART).bit_length() + 1)
-    folder = work_dir(docs.sparkSession, "ngrams")
-    folder = folder if ":" in folder else f"file://{folder}"
+    folder = full_path(docs.sparkSession, work_dir(docs.sparkSession, "ngrams"))
     files = [f.asDict() for f in count_successors(docs.where("not held_out"), folder, order, part_bits)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dosewise.llm.text import slices
 from dosewise.llm.tokens import encoder, tokenizer_path
-from dosewise.session import ship_package, work_dir
+from dosewise.session import full_path, ship_package, work_dir
 
 END_ID = 2
 INDEX = "shard_number int, shard string, position bigint, size bigint, doc_id bigint, n_tokens bigint, shard_start bigint"
@@ -64,10 +64,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, separator: str,
     shards of tasks that succeeded, so a repeated task leaves no double rows.
     """
     ship_package(docs.sparkSession)
+    folder = full_path(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId()
-        store, root = pafs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        store, root = pafs.FileSystem.from_uri(folder)
         encode = encoder(tokenizer, separator)
         width = 2 if encode.tokenizer.get_vocab_size() <= 1 << 16 else 4
         name, out, position, start = f"shard-{number:06d}-{uuid.uuid4().hex}.rec", None, 0, 0
@@ -106,9 +107,10 @@ def read_records(index: DataFrame, folder: str, keep_ids: bool = True) -> DataFr
     before = Window.orderBy("shard_number").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard_number", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
     ship_package(index.sparkSession)
+    folder = full_path(index.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = pafs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        store, root = pafs.FileSystem.from_uri(folder)
         open_name, source = None, None
         for batch in batches:
             for k in range(0, batch.num_rows, 1024):

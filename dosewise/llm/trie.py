@@ -42,22 +42,6 @@ def search(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.nda
     return found
 
 
-def grouped(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bits 16 to 47 of sorted hashes; the lowest value of the bits above, then where each value's hashes begin."""
-    above = (contexts >> np.uint64(48)).astype(np.int64)
-    low, high = (above[0], above[-1]) if len(above) else (0, 0)
-    return (contexts >> np.uint64(16)).astype(np.uint32), np.append(low, np.searchsorted(above, np.arange(low, high + 2)))
-
-
-def find_grouped(values: np.ndarray, groups: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Each hash's number among those that ``grouped`` took, -1 if it isn't there."""
-    above = (contexts >> np.uint64(48)).astype(np.int64) - groups[0]
-    inside = (above >= 0) & (above < len(groups) - 2)
-    above = np.where(inside, above, 0)
-    low, high = groups[above + 1], np.where(inside, groups[above + 2], 0)
-    return search(values, low, high, (contexts >> np.uint64(16)).astype(np.uint32))
-
-
 class EliasFano:
     """A monotone sequence: upper bits in unary, lower bits plain, any element read by itself."""
 
@@ -92,29 +76,75 @@ class EliasFano:
         return upper << self.bits | self.lower[index] if self.bits else upper
 
 
+class SortedHashes:
+    """Sorted hashes of 48 bits: their lower bytes plain, and for each value of the upper bits where its hashes begin."""
+
+    ARRAYS = ("range", "bytes", "upper", "ones", "lower")
+
+    def __init__(self, span: np.ndarray, plain: np.ndarray, *pointers: np.ndarray) -> None:
+        self.first, self.groups, self.width = (int(x) for x in span)
+        self.plain = plain.reshape(-1, self.width)
+        self.begin = EliasFano(*pointers)
+
+    @staticmethod
+    def encode(hashes: np.ndarray) -> list[np.ndarray]:
+        """The arrays that hold the hashes, which lie in the upper 48 bits."""
+        values = (hashes >> np.uint64(16)).astype(np.int64)
+        low, high = (int(values[0]), int(values[-1])) if len(values) else (0, 0)
+        width = min((2, 3, 4), key=lambda w: 8 * w * len(values) + (high >> 8 * w) - (low >> 8 * w))
+        first, last = low >> 8 * width, high >> 8 * width
+        begin = EliasFano.encode(np.searchsorted(values >> 8 * width, np.arange(first, last + 2)))
+        plain = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :width]
+        return [np.array([first, last - first + 1, width]), plain.ravel(), begin.upper, begin.ones, begin.lower]
+
+    def __len__(self) -> int:
+        return len(self.plain)
+
+    def __getitem__(self, index: np.ndarray) -> np.ndarray:
+        """The lower bytes of the hashes as numbers."""
+        value = self.plain[index, 0].astype(np.int64)
+        for k in range(1, self.width):
+            value |= self.plain[index, k].astype(np.int64) << 8 * k
+        return value
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's number, -1 if it isn't there."""
+        values = (hashes >> np.uint64(16)).astype(np.int64)
+        group = (values >> 8 * self.width) - self.first
+        inside = (group >= 0) & (group < self.groups) & (len(self) > 0)
+        group = np.where(inside, group, 0)
+        low, high = self.begin[group], np.where(inside, self.begin[group + 1], 0)
+        return search(self, low, high, values & ((1 << 8 * self.width) - 1))
+
+
 class Level:
     """Contexts with their successors: one part of one n-gram order.
 
-    contexts: bits 16 to 47 of sorted hashes; groups: the lowest value of the
-    16 bits above them, then where each value's contexts begin; counts: tokens
-    that follow each, or nothing; rest: codes of the probability left to
-    shorter contexts; first: where each context's successors begin; words:
-    32-bit hashes, sorted within a context; codes: their discounted
-    probabilities. Contexts that occur once may stand apart, with the word that
-    follows: single_contexts, single_groups and single_words.
+    contexts: sorted hashes; counts: tokens that follow each, or nothing; rest:
+    codes of the probability left to shorter contexts; first: where each
+    context's successors begin; words: 32-bit hashes, sorted within a context;
+    codes: their discounted probabilities. Contexts that occur once may stand
+    apart, as single, with the word that follows in single_words.
     """
 
-    ARRAYS = ("contexts", "groups", "counts", "rest", "upper", "ones", "lower", "words", "codes", "single_contexts", "single_groups", "single_words")
+    ARRAYS = (
+        *(f"contexts_{a}" for a in SortedHashes.ARRAYS), "counts", "rest", "upper", "ones", "lower", "words", "codes",
+        *(f"single_{a}" for a in SortedHashes.ARRAYS), "single_words",
+    )
 
     def __init__(self, arrays: dict[str, np.ndarray]) -> None:
         self.__dict__.update(arrays)
         self.first = EliasFano(self.upper, self.ones, self.lower)
+        self.contexts, self.single = (SortedHashes(*(arrays[f"{name}_{a}"] for a in SortedHashes.ARRAYS)) for name in ("contexts", "single"))
 
     @staticmethod
     def write(folder: str, contexts, counts, rest, first, words, codes, single_contexts, single_words) -> str:
         """Store a level part in a new file; returns the file's name."""
         pointers = EliasFano.encode(first)
-        arrays = (*grouped(contexts), counts, rest, pointers.upper, pointers.ones, pointers.lower, words, codes, *grouped(single_contexts), single_words)
+        if len(counts):
+            counts = counts.astype(np.min_scalar_type(counts.max()))
+        pointers = (pointers.upper, pointers.ones, pointers.lower)
+        arrays = (*SortedHashes.encode(contexts), counts, rest, *pointers, words, codes, *SortedHashes.encode(single_contexts), single_words)
         name = f"{uuid.uuid4().hex}.ngrams"
         store, root = pafs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
@@ -143,14 +173,6 @@ class Level:
             at += size + -size % 8
         return Level(arrays)
 
-    def find(self, contexts: np.ndarray) -> np.ndarray:
-        """Each context's number, -1 if it isn't there."""
-        return find_grouped(self.contexts, self.groups, contexts)
-
-    def find_single(self, contexts: np.ndarray) -> np.ndarray:
-        """Each context's number among those that occur once and stand apart, -1 if it isn't there."""
-        return find_grouped(self.single_contexts, self.single_groups, contexts)
-
     def successors(self, low: np.ndarray, high: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Probability of each word among the successors from ``low`` to ``high``, 0 if it isn't one."""
         at = search(self.words, low, high, words)
