@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.llm.components import components
-from dosewise.llm.stored import stored
+from dosewise.llm.stored import release_shuffles, stored
 from dosewise.llm.text import mix, shingle_sets, slices
 from dosewise.session import ship_package
 
@@ -296,6 +296,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     found = postings(leaders, words, percent, frequent_shingles(leaders, words, total))
     heads = found.withColumn("members", F.expr("count(*) over (partition by key)")).where("members > 1")
     shared = stored(heads.select("key", "doc_id", "n", "before"), "postings")
+    release_shuffles(docs.sparkSession)
     asked = stored(shared.select("doc_id").distinct(), "asked")
     texts = stored(docs.join(asked, "doc_id"), "texts")
 
@@ -313,8 +314,9 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
         pairs = stored(pairs, "pairs")
         tested = tested.unionByName(pairs)
         links = links.unionByName(stored(verified(pairs, texts, words, percent), "links"))
-        grouped = _with_components(shared, components(links))
-    left = stored(grouped.join(_mixed_keys(grouped).select("key", "members"), "key"), "open")
+        grouped = _still_open(grouped, components(links))
+        release_shuffles(docs.sparkSession)
+    left = grouped.join(_mixed_keys(grouped).select("key", "members"), "key")
     one, two = (left.where(F.col("members") <= MOST_PAIRED).select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "before", "component"))) for x in "ab")
     pairs = one.join(two, "key").where("component_a < component_b").where(near).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
     pairs = stored(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
@@ -339,9 +341,11 @@ def _mixed_keys(grouped: DataFrame) -> DataFrame:
     return keys.where("head.component < top").drop("top")
 
 
-def _with_components(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    grouped = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    return stored(grouped.withColumn("component", F.coalesce("component", "doc_id")), "grouped")
+def _still_open(grouped: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows with their new components, without keys whose documents are all in one by now."""
+    now = grouped.drop("component").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    now = stored(now.withColumn("component", F.coalesce("component", "doc_id")), "grouped")
+    return stored(now.join(_mixed_keys(now).select("key"), "key", "left_semi"), "open")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dosewise.session import work_dir
 
@@ -16,3 +16,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps now.
+
+    It deletes them when the driver's memory is next cleaned up, which in a job
+    of many steps may be long after their results were stored.
+    """
+    spark._jvm.System.gc()
