@@ -125,6 +125,14 @@ SCHEMAS = {
         ("train_rows", L),
         ("params", S),
     ),
+    "process_models": _struct(
+        ("model_id", L), ("unit_id", L), ("released_at", TS), *[(f"train_{c}", T.ArrayType(D)) for c in ("hz", "o2", "temp", "nox")],
+        ("constant", D), ("noise", D), ("length_scales", T.ArrayType(D)),
+    ),
+    "forecast_models": _struct(
+        ("model_id", L), ("preset", S), ("released_at", TS), ("features", T.ArrayType(S)), ("base_value", D),
+        ("split_feature", T.ArrayType(T.IntegerType())), ("split_value", T.ArrayType(D)), ("leaf_value", T.ArrayType(D)),
+    ),
     "landing_objects": _struct(
         ("object_key", S), ("size_bytes", L), ("last_modified", TS), ("body", T.BinaryType())
     ),
