@@ -107,8 +107,8 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def tables(spark: SparkSession, base_dir: str) -> Tables:
-    return Tables(spark, base_dir)
+def tables(spark: SparkSession, base_dir: str, models_dir: str | None = None) -> Tables:
+    return Tables(spark, base_dir, models_dir)
 
 
 def settings_of(t: Tables) -> DataFrame:

@@ -139,6 +139,10 @@ SCHEMAS = {
 }
 
 
+#: Tables of released models.
+RELEASED = ("process_models", "forecast_models")
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -150,14 +154,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the plant tables in one folder."""
+    """Lazy access to the plant tables in one folder; released models may lie in another."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, models_dir: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.models_dir = models_dir or base_dir
         use_utc(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
+            return read_table(self.spark, self.models_dir if name in RELEASED else self.base_dir, name)
         raise AttributeError(name)
