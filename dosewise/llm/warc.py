@@ -27,7 +27,8 @@ DERIVED = (
     "record_id string, type string, refers_to string, concurrent_to string, uri string, date string, "
     "source_digest string, block_digest string, content_type string, content string"
 )
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|svg|head)\b[^>]*>.*?</\1\s*>", re.I | re.S)
+_HIDDEN = re.compile(r"<!--|<(script|style|noscript|template|svg|head)\b[^>]*>", re.I)
+_ENDS = {"": re.compile("-->")} | {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "noscript", "template", "svg", "head")}
 _BREAKS = re.compile(r"<(?:br|/?(?:p|div|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre|title))\b[^>]*>", re.I)
 _TAGS = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _SPACES, _LINES = re.compile(r"[^\S\n]+"), re.compile(r" ?\n\s*")
@@ -40,9 +41,30 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def without_hidden(page: str) -> str:
+    """The page without comments and elements that aren't shown.
+
+    What is never closed stays. Its end is looked for once, so that a long page
+    full of open comments takes no longer than another.
+    """
+    parts, kept, at, open_ended = [], 0, 0, set()
+    last = page.rfind(">") + 1
+    while found := _HIDDEN.search(page, at, last):
+        name, at = (found[1] or "").lower(), found.end()
+        end = None if name in open_ended else _ENDS[name].search(page, at)
+        if end:
+            parts += [page[kept : found.start()], " "]
+            kept = at = end.end()
+        else:
+            open_ended.add(name)
+    return "".join(parts) + page[kept:]
+
+
 def visible_text(page: str) -> str:
     """The text that a reader of the page sees, a line for each block."""
-    text = _TAGS.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page)))
+    page = without_hidden(page)
+    last = page.rfind(">") + 1  # no tag ends after it
+    text = _TAGS.sub("", _BREAKS.sub("\n", page[:last])) + page[last:]
     return _LINES.sub("\n", _SPACES.sub(" ", html.unescape(text))).strip()
 
 
@@ -102,7 +124,7 @@ def responses_of(pages: DataFrame) -> DataFrame:
     parts = [F.substring(key, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     record_id = F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
     missing = F.lit(None).cast("string")
-    return pages.select(record_id.alias("record_id"), F.col("url").alias("uri"), missing.alias("date"), F.lit("Content-Type: text/html").alias("http_headers"), F.col("html").alias("payload"))
+    return pages.select(record_id.alias("record_id"), F.col("url").alias("uri"), missing.alias("date"), missing.alias("http_headers"), F.col("html").alias("payload"))
 
 
 def page_derivatives(spark: SparkSession, sf_dir: str) -> DataFrame:
