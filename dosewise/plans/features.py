@@ -8,7 +8,7 @@ carry completed through per-chunk summaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise import settings as S
@@ -302,6 +302,13 @@ def weight_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def all_features(features: str) -> Column:
+    """An array of all features; rows of plants without an inner temperature have its features as missing ones."""
+    outlet, full = feature_columns(FEATURE_BASE_OUTLET), feature_columns(FEATURE_BASE)
+    places = F.array(*(F.col(features)[outlet.index(f)] if f in outlet else F.lit(None).cast("double") for f in full))
+    return F.when(F.size(features) == len(full), F.col(features)).otherwise(places)
+
+
 def training_rows(t: Tables, drop_missing: bool = False, buckets: DataFrame | None = None) -> DataFrame:
     """Labelled, weighted forecast training rows with their ordered features.
 
