@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise import settings as S
+from dosewise.functions.rules import z_for_probability
 from dosewise.functions.times import US, bucket_end_micros, micros, utc_to_wall
 from dosewise.functions.values import finite
-from dosewise.plans.base import FEED_BUCKETS_SQL, feed_buckets, settings_of, tables
-from dosewise.sources.plants import with_unit_settings
+from dosewise.operators import gp
+from dosewise.operators.control import candidate_grid, choose_from_scores
+from dosewise.operators.releases import in_force, process_parameters
+from dosewise.operators.timeseries import ffill_rows, grid_reindex
+from dosewise.plans.base import FEED_BUCKETS_SQL, READINGS, feed_buckets, settings_of, stored, tables
+from dosewise.plans.replay import REPLAY_FFILL_SEC
+from dosewise.sources.plants import model_temp, with_unit_settings
 
 HIGH_NOX = 30.0  # a forecast or reading above this counts as a spike in the report
 
@@ -82,3 +90,54 @@ SELECT unit_id, day, count(*) AS n_setpoints, count(forecast - actual) AS n_chec
   avg(CASE WHEN actual > target_nox THEN 1.0 WHEN actual IS NOT NULL THEN 0.0 END) AS over_target
 FROM joined GROUP BY unit_id, day
 """
+
+
+def model_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each released process model is off, per day in which it was in force.
+
+    Only buckets that hold all readings themselves count, none that were
+    carried forward. Coverage is the share of readings below the upper bound
+    that the setpoint search relies on; the plant's setting promises
+    ``p_feasible``.
+    """
+    t = tables(spark, base_dir)
+    rows = with_unit_settings(feed_buckets(t, with_status=False), settings_of(t), ["preset", "p_feasible"])
+    rows = rows.withColumn("temp", model_temp(F.col("temp_in"), F.col("temp_out"), F.col("preset")))
+    rows = rows.select("unit_id", "ts", "hz", "o2", "temp", "nox", "p_feasible").dropna(subset=["hz", "o2", "temp", "nox"])
+    rows = stored(in_force(rows, t.process_models, "unit_id", F.col("ts"), "model_id").where("model_id is not null"))
+    scored = gp.score_candidates(rows.withColumn("_speed", F.array("hz")), process_parameters(t.process_models, "model_id"),
+                                 "_speed", "o2", "temp", "ts", key="model_id")
+    mean, std = F.col("gp_mean")[0], F.col("gp_std")[0]
+    return scored.groupBy("model_id", utc_to_wall("ts").cast("date").alias("day")).agg(
+        F.first("unit_id").alias("unit_id"),
+        F.count("*").alias("n_rows"),
+        F.avg(F.abs(mean - F.col("nox"))).alias("mae"),
+        F.avg(mean - F.col("nox")).alias("bias"),
+        F.avg((F.col("nox") <= mean + z_for_probability("p_feasible") * std).cast("double")).alias("coverage"),
+        F.first("p_feasible").alias("p_feasible"),
+    )
+
+
+def target_tradeoff(spark: SparkSession, base_dir: str, targets: Sequence[float] = (8.0, 9.0, 10.0, 11.0, 12.0)) -> DataFrame:
+    """What other NOx targets would cost each unit in pump speed, and how often they could be met.
+
+    All candidate speeds of a step are scored once; each target then picks
+    from the same scores, as the setpoint search does.
+    """
+    t = tables(spark, base_dir)
+    rows = grid_reindex(feed_buckets(t, with_status=False).select("unit_id", "ts", *READINGS), "unit_id", "ts", S.STEP_SEC, ntz=False)
+    rows = ffill_rows(rows, ["unit_id"], "_us", READINGS, REPLAY_FFILL_SEC // S.STEP_SEC)
+    rows = with_unit_settings(rows, settings_of(t), ["preset", "p_feasible", "hz_min", "hz_max"])
+    rows = rows.withColumn("temp", model_temp(F.col("temp_in"), F.col("temp_out"), F.col("preset"))).dropna(subset=["o2", "temp", "nox"])
+    rows = in_force(rows, t.process_models, "unit_id", F.col("ts"), "process_model").where("process_model is not null")
+    rows = stored(rows.select("unit_id", "ts", "o2", "temp", "p_feasible", "process_model", candidate_grid(F.col("hz_min"), F.col("hz_max")).alias("speeds")))
+    scored = gp.score_candidates(rows, process_parameters(t.process_models, "process_model"), "speeds", "o2", "temp", "ts", key="process_model")
+    wanted = F.explode(F.array(*(F.lit(float(x)) for x in sorted(set(targets))))).alias("target")
+    scored = scored.select("unit_id", "speeds", "gp_mean", "gp_std", "p_feasible", wanted)
+    pick = choose_from_scores(F.col("speeds"), F.col("gp_mean"), F.col("gp_std"), F.col("target"), F.col("p_feasible"))
+    return scored.select("unit_id", "target", pick.alias("pick")).groupBy("unit_id", "target").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("pick.ucb") <= F.col("target")).alias("n_met"),
+        F.avg("pick.hz_1").alias("mean_hz"),
+        F.avg("pick.mean").alias("mean_nox"),
+    )
