@@ -1,10 +1,15 @@
-"""Count the tokens of texts under a unigram vocabulary, without building them.
+"""Count the tokens of texts under a vocabulary of pieces, without building them.
 
 An Aho-Corasick automaton lists the vocabulary pieces in a chunk of text by
-where they end. For each end the best total score is kept, and the number of
-pieces on the way there. Of equal scores the longest last piece wins, as in
-the tokenizers that use such vocabularies. A character that no piece covers
-becomes as many tokens as it has bytes.
+where they end. For each end one way there is kept, with its number of pieces:
+
+* in a unigram vocabulary the one with the best total score, of equal ones
+  that with the longest last piece;
+* in a byte-pair vocabulary the one that merging gives. Its last piece is the
+  only one that merging leaves apart from the piece before it, so looking at
+  two neighbours at a time is enough.
+
+A character that no piece covers becomes as many tokens as it has bytes.
 """
 
 from __future__ import annotations
@@ -23,15 +28,16 @@ from dosewise.session import ship_package
 
 UNKNOWN_PENALTY = 10.0
 MAX_CHUNKS = 2_000_000
+MAX_NEIGHBOURS = 2_000_000
 
-_counters: dict[str, "PieceCounter"] = {}
+_counters: dict[tuple[str, bool], "PieceCounter"] = {}
 
 
-def counter(path: str) -> "PieceCounter":
+def counter(path: str, merges: bool) -> "PieceCounter":
     """This worker's counter for a model file."""
-    if path not in _counters:
-        _counters[path] = PieceCounter(read_pieces(path))
-    return _counters[path]
+    if (path, merges) not in _counters:
+        _counters[path, merges] = (MergedPieceCounter if merges else PieceCounter)(read_pieces(path))
+    return _counters[path, merges]
 
 
 def read_pieces(path: str) -> dict[str, float]:
@@ -107,15 +113,64 @@ class PieceCounter:
         return np.fromiter(map(known.__getitem__, chunks), np.int64, len(chunks))
 
 
-def token_counts(docs: DataFrame, model: str) -> DataFrame:
+class MergedPieceCounter(PieceCounter):
+    """Counts the pieces that byte-pair merging gives, best score first."""
+
+    def __init__(self, pieces: dict[str, float]) -> None:
+        super().__init__(pieces)
+        self.scores = pieces
+        self.apart: dict[tuple[str, str], bool] = {}
+
+    def count(self, text: str) -> int:
+        """Tokens of a text whose spaces are already marks."""
+        ending: list[list[int]] = [[] for _ in text]
+        for at, (length, _) in self.pieces.iter(text):
+            ending[at].append(length)
+        last, counts = [""], [0]
+        for at, lengths in enumerate(ending):
+            if 1 not in lengths:
+                lengths.append(1)
+            for length in lengths:
+                start = at + 1 - length
+                piece = text[start : at + 1]
+                if self.stay_apart(last[start], piece):
+                    break
+            else:
+                raise ValueError(f"no piece of the vocabulary can end {text[: at + 1]!r}")
+            last.append(piece)
+            counts.append(counts[start] + (1 if piece in self.scores else len(piece.encode())))
+        return counts[-1]
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the two pieces' characters gives these two again."""
+        known = self.apart.get((left, right))
+        if known is None:
+            if len(self.apart) > MAX_NEIGHBOURS:
+                self.apart.clear()
+            known = self.apart[left, right] = self.merged(left + right) == [p for p in (left, right) if p]
+        return known
+
+    def merged(self, text: str) -> list[str]:
+        """The pieces of a short text, by merging the neighbours with the best score until none are left."""
+        parts = list(text)
+        while True:
+            pairs = [(-self.scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+            if not pairs:
+                return parts
+            k = min(pairs)[1]
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+
+
+def token_counts(docs: DataFrame, model: str, merges: bool = False) -> DataFrame:
     """Rows (doc_id, n_tokens) of all whole texts; missing and empty ones have no tokens.
 
+    ``merges`` says that the model is a byte-pair one, not a unigram one.
     Repeated rows stay, other columns are ignored.
     """
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count_column = counter(model).count_column
+        count_column = counter(model, merges).count_column
         for part in slices(batches):
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(count_column(part.column("text")))], names=["doc_id", "n_tokens"])
 
@@ -124,4 +179,4 @@ def token_counts(docs: DataFrame, model: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens of all documents."""
-    return token_counts(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_path("piece_bpe_32k.model"))
+    return token_counts(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_path("piece_bpe_32k.model"), merges=True)

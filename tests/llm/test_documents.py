@@ -272,6 +272,17 @@ def test_token_counts_equal_the_unigram_tokenizer(texts):
     assert token_counts.PieceCounter(pieces).count_column(pa.array(made, pa.string())).tolist() == want
 
 
+def test_token_counts_equal_the_byte_pair_tokenizer(spark, texts):
+    from sentencepiece import SentencePieceProcessor
+
+    path = tokens.tokenizer_path("piece_bpe_32k.model")
+    made = [t for _, t in texts] + ["  two  spaces ", "é中😀\t\n ﬁ½", "a" * 99, "=" * 70 + " " * 40 + "y", "<s> </s> <0x0A>", "▁▁x", "\x00a", "unfriendliness, don't re-tokenize\r\n"]
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    whole = SentencePieceProcessor(model_file=path)
+    got = {r.doc_id: r.n_tokens for r in token_counts.token_counts(rows, path, merges=True).collect()}
+    assert got == {k: len(whole.encode(t or "")) for k, t in enumerate(made)}
+
+
 def test_license_notices(spark):
     rows = [(1, "Some words before. Licensed under the Apache License, Version 2.0. And more words."), (2, "no notice here at all, none"), (3, None),
             (4, "This work is licensed under the GNU General Public License, version 3.\n" * 2)]
